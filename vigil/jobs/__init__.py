@@ -5,37 +5,3 @@ table (``points.parquet``, ``field_records.parquet``, ...), reads what it needs
 returns the result DataFrame.  Window parameters default to the whole span of the
 point table, rounded out to whole UTC days, so every job covers all rows.
 """
-
-from __future__ import annotations
-
-from datetime import datetime, timedelta, timezone
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vigil.plans import detect as detect_plan
-from vigil.sources.tables import read_points, table_path
-
-
-def points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_points(spark, table_path(tables_dir, "points"))
-
-
-def day_span(df: DataFrame, column: str = "time") -> tuple[datetime, datetime]:
-    """[first UTC midnight at or before the earliest time, first midnight after the latest)."""
-    row = df.agg(F.min(F.unix_micros(F.col(column))).alias("lo"),
-                 F.max(F.unix_micros(F.col(column))).alias("hi")).first()
-    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
-    if row is None or row["lo"] is None:
-        return epoch, epoch
-    day = 86_400_000_000
-    lo = row["lo"] - row["lo"] % day
-    hi = row["hi"] - row["hi"] % day + day
-    return epoch + timedelta(microseconds=lo), epoch + timedelta(microseconds=hi)
-
-
-def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch detection over the whole point table with the default metrics and floor."""
-    points = points_table(spark, tables_dir)
-    start, end = day_span(points)
-    return detect_plan.detect_anomalies(points, start, end)

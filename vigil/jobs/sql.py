@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``.sql`` file in this folder is named after the job it describes and runs over
-views named like the tables.  ``{detection_input}`` stands for the shared steps in
-``detection_input.sql``.
+views named like the tables.  Placeholders pull in shared steps:
+``{points_input}`` (the whole-span detection input ``pts``), ``{detection_steps}``
+(baselines, scores, rules and anomaly columns over ``pts``/``stats_input``) and
+``{detection_input}`` (both).
 """
 
 from __future__ import annotations
@@ -10,14 +12,22 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
+_PARTS = ("points_input", "detection_steps")
+
+
+def _part(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text().strip()
 
 
 def reference_sql(name: str) -> str:
+    """Reference SQL of a job with its shared steps filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    if "{detection_input}" in text:
-        text = text.replace("{detection_input}", (_HERE / "detection_input.sql").read_text().strip())
+    text = text.replace("{detection_input}", "{points_input},\nstats_input AS (SELECT * FROM pts),\n{detection_steps}")
+    for part in _PARTS:
+        text = text.replace("{" + part + "}", _part(part))
     return text
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "detection_input")
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PARTS)

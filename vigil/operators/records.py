@@ -32,7 +32,7 @@ def anomaly_columns(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def anomaly_struct(anomalies: DataFrame) -> Column:
+def anomaly_struct() -> Column:
     """The eleven-field anomaly record of a flat anomaly row, context holding the hour."""
     fields = [F.col(c) for c in ANOMALY_COLUMNS if c != "hour"]
     return F.struct(*fields, F.struct(F.col("hour").cast("int").alias("hour")).alias("context"))

@@ -104,14 +104,15 @@ def fire_rules(scored: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     rank = F.greatest(*ranks) if len(ranks) > 1 else ranks[0]
     names = F.array_compact(F.array(*[F.when(f, F.lit(r.name)) for f, r in zip(fired, rules)]))
     reason = F.concat_ws("; ", *[F.when(f, r.reason()) for f, r in zip(fired, rules)])
+    ranked = flagged.withColumn("severity_rank", rank)
     return (
-        flagged.withColumn("rules", names)
-        .withColumn("severity", severity_name(rank))
-        .withColumn("reason", F.when(rank.isNotNull(), reason))
+        ranked.withColumn("rules", names)
+        .withColumn("severity", severity_name(F.col("severity_rank")))
+        .withColumn("reason", F.when(F.col("severity_rank").isNotNull(), reason))
         .drop(*[_flag(i) for i in range(len(rules))])
     )
 
 
 def anomalous(judged: DataFrame) -> DataFrame:
     """Points that fired at least one rule and carry a timestamp."""
-    return judged.where(F.col("severity").isNotNull() & F.col("time").isNotNull())
+    return judged.where(F.col("severity_rank").isNotNull() & F.col("time").isNotNull())
