@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.operators.baseline import compute_baselines
@@ -22,14 +22,20 @@ from vigil.sources.requests import rejected_requests, request_plan
 
 log = logging.getLogger(__name__)
 
-_DAY = F.expr("INTERVAL 1 DAY")
-_MICRO = F.expr("INTERVAL 0.000001 SECOND")
+
+
+def _day() -> Column:
+    return F.make_dt_interval(days=F.lit(1))
+
+
+def _micro() -> Column:
+    return F.make_dt_interval(secs=F.lit(0.000001))
 
 
 def request_days(plan: DataFrame) -> DataFrame:
     """(request_id, metric, day, start, end, floor) for every request that selects something."""
     usable = plan.where((F.col("end") > F.col("start")) & (F.size("metrics") > 0))
-    days = F.sequence(F.date_trunc("day", F.col("start")), F.date_trunc("day", F.col("end") - _MICRO), _DAY)
+    days = F.sequence(F.date_trunc("day", F.col("start")), F.date_trunc("day", F.col("end") - _micro()), _day())
     return usable.select("request_id", "start", "end", "floor",
                          F.explode("metrics").alias("metric"), F.explode(days).alias("day"))
 
