@@ -1,0 +1,6 @@
+"""The alert workflow: consume published alerts, drop empty ones, prompt a chat model,
+cut its summary to the channel limit and hand it to the caller's sender.
+
+Model and sender are supplied by the caller and run on executors, one client per
+partition; nothing here talks to a network service by itself.
+"""

@@ -9,6 +9,7 @@ projection that evaluates every rule inside whole-stage code generation.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -52,3 +53,24 @@ def score_against_baselines(points: DataFrame, start, end, baseline_start, basel
     tall = detection_input(points, start, end, metrics)
     reference = compute_baselines(detection_input(points, baseline_start, baseline_end, metrics))
     return detect(tall, baselines=reference, floor=floor, broadcast=broadcast)
+
+
+def run_detection(points: DataFrame, start, end, metrics: Iterable[str] | None = None,
+                  floor=DEFAULT_STD_FLOOR, report_target: str | None = None, log=None) -> DataFrame:
+    """Batch detection as a job: detect, write the report document, log count and preview.
+
+    The anomalies are computed once and kept in the session's checkpoint folder, so
+    the report, the log lines and the returned DataFrame all read the same rows.
+    """
+    from vigil.operators.report import preview, text_line
+    from vigil.operators.sizing import materialize
+    from vigil.sinks.report import write_report
+
+    logger = log or logging.getLogger("vigil.detect")
+    anomalies = materialize(detect_anomalies(points, start, end, metrics, floor))
+    if report_target is not None:
+        write_report(anomalies, report_target, start, end)
+    logger.info("detection over [%s, %s): %d anomalies", start, end, anomalies.count())
+    for row in preview(anomalies).select(text_line("batch").alias("line")).collect():
+        logger.info("%s", row["line"])
+    return anomalies

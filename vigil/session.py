@@ -45,3 +45,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/vigil-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Model and sender plumbing runs in ``mapInPandas`` on executors; pickling the
+    package's own code by value means executors need only PySpark and pandas, not
+    an installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
