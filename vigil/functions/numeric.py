@@ -53,3 +53,21 @@ def gt_rounded(value: Column, bound) -> Column:
     """``round2(value) > bound`` with the same shortcut as :func:`ge_rounded`."""
     bound = bound if isinstance(bound, Column) else F.lit(float(bound))
     return F.when(F.abs(value - bound) < F.lit(0.01), round2(value) > bound).otherwise(value > bound)
+
+
+# Decimal type used to add values exactly: ten decimals and 28 integer digits.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of a double column taken in exact decimal arithmetic (same result in any order)."""
+    return F.sum(value.cast(EXACT_SUM_TYPE))
+
+
+def exact_mean(value: Column) -> Column:
+    """Mean of a double column: the exact decimal sum, as a double, divided by the count.
+
+    A float sum depends on the order rows are added in, so a mean on a two-decimal
+    tie could round either way depending on partitioning; the exact sum does not.
+    """
+    return exact_sum(value).cast("double") / F.count(value)

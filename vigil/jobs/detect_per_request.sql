@@ -28,7 +28,7 @@ pts AS (
     WHERE isfinite(p.value)
 ),
 stats AS (
-    SELECT request_id, metric, device, avg(value) AS mean, stddev_samp(value) AS std
+    SELECT request_id, metric, device, CAST(sum(CAST(value AS DECIMAL(38,10))) / count(value) AS DOUBLE) AS mean, stddev_samp(value) AS std
     FROM pts WHERE device IS NOT NULL GROUP BY request_id, metric, device
 ),
 scored AS (

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.catalog import DEFAULT_STD_FLOOR
+from vigil.functions.numeric import exact_mean
 
 SERIES_KEYS = ("metric", "device")
 
@@ -22,7 +23,8 @@ SERIES_KEYS = ("metric", "device")
 def compute_baselines(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """(scope..., metric, device, n, mean, std) over the finite values of ``points``.
 
-    ``std`` divides by n - 1 and is null for a one-point series.  Rows with a null
+    ``mean`` comes from an exact decimal sum; ``std`` divides by n - 1 and is null
+    for a one-point series.  Rows with a null
     device are left out.
     """
     keys = [*scope, *SERIES_KEYS]
@@ -31,7 +33,7 @@ def compute_baselines(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame
         .groupBy(*keys)
         .agg(
             F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
+            exact_mean(F.col("value")).alias("mean"),
             F.stddev_samp("value").alias("std"),
         )
     )

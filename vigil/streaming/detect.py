@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.catalog import DEFAULT_STD_FLOOR
-from vigil.functions.numeric import is_finite
+from vigil.functions.numeric import exact_mean, is_finite
 from vigil.operators.baseline import guard_std
 from vigil.operators.records import anomaly_columns
 from vigil.operators.rules import anomalous, fire_rules
@@ -49,7 +49,7 @@ def windowed_anomalies(points: DataFrame, lookback: dt.timedelta, interval: dt.t
     in_last_slide = F.col("time") >= F.col("window.end") - F.make_dt_interval(secs=F.lit(interval.total_seconds()))
     grouped = (watched.select("*", window.alias("window"))
                .groupBy("window", "metric", "device")
-               .agg(F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+               .agg(exact_mean(value).alias("mean"), F.stddev_samp(value).alias("std"),
                     F.collect_list(F.when(usable & in_last_slide, F.struct("time", "value"))).alias("judged")))
     has_device = F.col("device").isNotNull()
     scored = (grouped.select(F.col("window.end").alias("window_end"), "metric", "device",
