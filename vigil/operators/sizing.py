@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from vigil.session import shared_dir
 
-# Largest row count broadcast to every executor: a few hundred bytes per row
-# keeps the broadcast well under a gigabyte.
+# Limits of a table that is broadcast to every executor: its rows, and the bytes of its values.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -27,9 +27,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` is within both limits; bytes are measured on the values written as JSON.
+
+    Reads all of ``df`` in a distributed aggregate, so pass a materialised table.
+    """
+    row = F.to_json(F.struct(*(F.col(f"`{c}`") for c in df.columns)))
+    rows, size = df.agg(F.count("*"), F.coalesce(F.sum(F.length(row)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def sized_join(big: DataFrame, small: DataFrame, on, how: str = "left",
