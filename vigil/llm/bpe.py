@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: A space between white space on both sides, where a text can't be cut at its spaces.
 UNSAFE_SPACE = re.compile(r"\s (?:\s|$)")
 #: Distinct pieces of text whose tokens a task keeps; beyond that it starts over.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -221,7 +222,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id")
             tokens = tokens or Vocabulary(shared.value).tokens
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                texts = [b"".join(map(tokens.__getitem__, ids or ())).decode("utf-8", "replace") for ids in batch.column(1).to_pylist()]
+                flat = batch.column(1).flatten().to_numpy().tolist()
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()).tolist()
+                texts = [b"".join(map(tokens.__getitem__, flat[a:b])).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_col, "ids", "text"])
 
     rows = encoded.select(id_col, "ids")

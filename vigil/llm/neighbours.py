@@ -31,7 +31,7 @@ SAMPLE = 10_000
 PER_PARTITION = 300
 MOST_PARTITIONS = 64
 #: Share of held-out neighbours that the visited partitions must hold.
-RECALL = 0.97
+RECALL = 0.95
 #: Stored vectors and query vectors in one cell.
 CELL_ROWS, CELL_QUERIES = 20_000, 2_000
 HIDDEN = 96
@@ -54,10 +54,10 @@ def _clean(dimensions: int):
 def nearest(rows: np.ndarray, count: int) -> np.ndarray:
     """Indexes of the ``count`` nearest other rows of every row."""
     norms, found = (rows**2).sum(1), []
-    for start in range(0, len(rows), 1000):
-        distance = norms - 2 * rows[start:start + 1000] @ rows.T
+    for start in range(0, len(rows), 100):
+        distance = norms - 2 * rows[start:start + 100] @ rows.T
         distance[np.arange(len(distance)), np.arange(start, start + len(distance))] = np.inf
-        found.append(np.argpartition(distance, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(distance, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(found)
 
 
