@@ -10,7 +10,7 @@ binary value) agrees, so every two-decimal value goes through it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _INF = float("inf")
@@ -57,17 +57,20 @@ def gt_rounded(value: Column, bound) -> Column:
 
 # Decimal type used to add values exactly: ten decimals and 28 integer digits.
 EXACT_SUM_TYPE = "decimal(38,10)"
+# Largest value added exactly, so that sums of many such values stay in range.
+EXACT_SUM_LIMIT = 1e15
 
 
-def exact_sum(value: Column) -> Column:
-    """Sum of a double column taken in exact decimal arithmetic (same result in any order)."""
-    return F.sum(value.cast(EXACT_SUM_TYPE))
-
-
-def exact_mean(value: Column) -> Column:
-    """Mean of a double column: the exact decimal sum, as a double, divided by the count.
+def exact_mean(value: Column, over: WindowSpec | None = None) -> Column:
+    """Mean of a double column, per group or ``over`` a window, the same for any order of rows.
 
     A float sum depends on the order rows are added in, so a mean on a two-decimal
-    tie could round either way depending on partitioning; the exact sum does not.
+    tie could round either way depending on partitioning; an exact decimal sum does
+    not.  A group with a value that the decimal type can't hold exactly takes the
+    plain average instead, so that every finite reading counts.
     """
-    return exact_sum(value).cast("double") / F.count(value)
+    scope = (lambda c: c.over(over)) if over is not None else (lambda c: c)
+    small = F.when(F.abs(value) < F.lit(EXACT_SUM_LIMIT), value).try_cast(EXACT_SUM_TYPE)
+    held = F.coalesce(small.cast("double") == value, value.isNull())
+    return (F.when(scope(F.min(held)), scope(F.sum(small)).cast("double") / scope(F.count(value)))
+            .otherwise(scope(F.avg(value))))

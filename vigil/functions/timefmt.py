@@ -7,7 +7,7 @@ use the session zone; :func:`vigil.session.ensure_utc` pins it to UTC.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ def to_micros(value) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def from_micros(micros: int) -> datetime:
+    """The UTC datetime of epoch microseconds, free of the process's time zone."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def ts_lit(value) -> Column:
     """Timestamp literal for a bound, independent of the session time zone."""
     if isinstance(value, Column):

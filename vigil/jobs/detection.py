@@ -113,11 +113,13 @@ def zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("time", "metric", "device", "value", "mean", "s", "z")
 
 
-def _rule_job(name: str, with_value: bool):
+def _rule_job(name: str, with_value: bool, fixed: bool = False):
+    """A job for one rule; ``fixed`` limits look at the value alone and need no baselines."""
     rule = RULES_BY_NAME[name]
 
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        scored = score_points(whole_input(spark, tables_dir))
+        points = whole_input(spark, tables_dir)
+        scored = points if fixed else score_points(points)
         number = (round2(F.col("value")).alias("value") if with_value
                   else round2(F.col("z")).alias("zscore"))
         return scored.where(rule.condition()).select(
@@ -132,11 +134,11 @@ def _rule_job(name: str, with_value: bool):
 rule_z_critical = _rule_job("rule_z_critical", with_value=False)
 rule_z_major = _rule_job("rule_z_major", with_value=False)
 rule_z_drop = _rule_job("rule_z_drop", with_value=False)
-rule_cpu_limit = _rule_job("rule_cpu_limit", with_value=True)
-rule_loss_limit = _rule_job("rule_loss_limit", with_value=True)
-rule_latency_limit = _rule_job("rule_latency_limit", with_value=True)
-rule_bandwidth_limit = _rule_job("rule_bandwidth_limit", with_value=True)
-rule_connections_limit = _rule_job("rule_connections_limit", with_value=True)
+rule_cpu_limit = _rule_job("rule_cpu_limit", with_value=True, fixed=True)
+rule_loss_limit = _rule_job("rule_loss_limit", with_value=True, fixed=True)
+rule_latency_limit = _rule_job("rule_latency_limit", with_value=True, fixed=True)
+rule_bandwidth_limit = _rule_job("rule_bandwidth_limit", with_value=True, fixed=True)
+rule_connections_limit = _rule_job("rule_connections_limit", with_value=True, fixed=True)
 rule_night_traffic = _rule_job("rule_night_traffic", with_value=True)
 rule_night_cpu = _rule_job("rule_night_cpu", with_value=True)
 
@@ -149,7 +151,8 @@ def severity_and_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every anomaly of the whole span as one anomaly record struct."""
-    return detect_anomalies(spark, tables_dir).select(anomaly_struct().alias("anomaly"))
+    points = points_table(spark, tables_dir)
+    return detect_plan.detect_anomalies(points, *day_span(points)).select(anomaly_struct().alias("anomaly"))
 
 
 def score_against_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:

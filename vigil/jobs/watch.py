@@ -73,4 +73,4 @@ def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 anomaly_json().alias("payload"))
     target = run_dir(spark, "alert-outbox")
     write_batch(rows, target, batch_id=0)
-    return spark.read.parquet(target).select("tick", "metric", "device", "time", "payload")
+    return spark.read.schema(rows.schema).parquet(target).select("tick", "metric", "device", "time", "payload")

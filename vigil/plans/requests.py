@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.timefmt import from_micros
 from vigil.operators.baseline import compute_baselines
 from vigil.operators.sizing import sized_join
 from vigil.plans.detect import detect
@@ -44,13 +45,13 @@ def detect_per_request(points: DataFrame, requests: DataFrame, broadcast="auto")
     """(anomalies tagged with request_id, rejected requests) for a table of requests."""
     plan = request_plan(requests)
     expanded = request_days(plan)
-    bounds = expanded.agg(F.min("start").alias("lo"), F.max("end").alias("hi"),
+    bounds = expanded.agg(F.unix_micros(F.min("start")).alias("lo"), F.unix_micros(F.max("end")).alias("hi"),
                           F.collect_set("metric").alias("metrics")).first()
     if bounds is None or bounds["lo"] is None:
         tall = detection_input(points, None, None, []).withColumn("request_id", F.lit(None).cast("long"))
     else:
         # Prune the scan to the union of all requests before pairing points with requests.
-        scan = detection_input(points, bounds["lo"], bounds["hi"], bounds["metrics"])
+        scan = detection_input(points, from_micros(bounds["lo"]), from_micros(bounds["hi"]), bounds["metrics"])
         scan = scan.withColumn("day", F.date_trunc("day", F.col("time")))
         paired = sized_join(scan, expanded, ["metric", "day"], "inner", broadcast=broadcast)
         tall = (paired.where((F.col("time") >= F.col("start")) & (F.col("time") < F.col("end")))

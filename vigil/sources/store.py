@@ -39,11 +39,11 @@ def _write(df: DataFrame, path: str, mode: str, partitioned: bool, name: str, dy
 def load_points(batch: DataFrame, store: str, quarantine: str, replace: bool = False) -> LoadCounts:
     """Store the good rows of ``batch`` by date and quarantine the bad ones.
 
-    ``replace`` empties the store first (every date partition, touched or not).
+    ``replace`` empties the store first (every date partition, touched or not); the quarantine keeps
+    the bad rows of earlier batches.
     """
-    mode = "overwrite" if replace else "append"
-    stored = _write(clean_points(batch), store, mode, True, "stored")
-    quarantined = _write(bad_points(batch), quarantine, mode, False, "quarantined")
+    stored = _write(clean_points(batch), store, "overwrite" if replace else "append", True, "stored")
+    quarantined = _write(bad_points(batch), quarantine, "append", False, "quarantined")
     return LoadCounts(stored, quarantined)
 
 
@@ -68,7 +68,10 @@ def merge_points(batch: DataFrame, store: str, quarantine: str) -> LoadCounts:
     """
     spark = batch.sparkSession
     good = clean_points(batch)
-    quarantined = _write(bad_points(batch), quarantine, "append", False, "quarantined")
+    bad = bad_points(batch)
+    if _store_exists(spark, quarantine):
+        bad = materialize(bad.exceptAll(spark.read.schema(bad.schema).parquet(quarantine)))
+    quarantined = _write(bad, quarantine, "append", False, "quarantined")
     if _store_exists(spark, store):
         touched = good.select("date").distinct()
         existing = read_store(spark, store).join(F.broadcast(touched), "date", "left_semi")
