@@ -18,7 +18,7 @@ from vigil.operators.score import score_points
 from vigil.plans import detect as detect_plan
 from vigil.sources import points as point_ops
 from vigil.sources.field_records import to_tall
-from vigil.session import run_dir
+from vigil.session import job_dir
 from vigil.sources.tables import read_field_records, read_points, table_path
 
 
@@ -50,12 +50,12 @@ def whole_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch detection over the whole point table with the default metrics and floor.
 
-    As a job it also writes the report document beside the run and logs the count
-    and the earliest twenty anomalies.
+    As a job it also writes the report document, replacing the previous one, and logs the
+    count and the earliest twenty anomalies.
     """
     points = points_table(spark, tables_dir)
     start, end = day_span(points)
-    return detect_plan.run_detection(points, start, end, report_target=run_dir(spark, "report"))
+    return detect_plan.run_detection(points, start, end, report_target=job_dir(spark, "report", tables_dir))
 
 
 def range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from vigil.functions.timefmt import iso_text
 from vigil.jobs.detection import day_span, points_table
 from vigil.operators import report
 from vigil.plans import detect as detect_plan
-from vigil.session import run_dir
+from vigil.session import job_dir
 from vigil.sinks.report import read_report, write_report
 
 
@@ -26,11 +26,11 @@ def _anomalies(spark: SparkSession, tables_dir: str):
 
 
 def detect_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report row; the report document is written beside the run as well."""
+    """The report row; the report document replaces the previous one as well."""
     points = points_table(spark, tables_dir)
     start, end = day_span(points)
     generated_at = dt.datetime.now(dt.timezone.utc)
-    anomalies = detect_plan.run_detection(points, start, end, report_target=run_dir(spark, "report"))
+    anomalies = detect_plan.run_detection(points, start, end, report_target=job_dir(spark, "report", tables_dir))
     return report.report_row(anomalies, start, end, generated_at)
 
 
@@ -73,8 +73,8 @@ def anomaly_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report document of the whole span, written to a fresh target and read back."""
+    """The report document of the whole span, written in place of the previous one and read back."""
     anomalies, start, end = _anomalies(spark, tables_dir)
-    target = run_dir(spark, "json-report")
+    target = job_dir(spark, "json-report", tables_dir)
     write_report(anomalies, target, start, end)
     return read_report(spark, target)

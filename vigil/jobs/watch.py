@@ -15,8 +15,8 @@ from vigil.jobs.detection import day_span, points_table
 from vigil.operators.report import anomaly_json
 from vigil.operators.sizing import materialize
 from vigil.plans import replay
-from vigil.session import run_dir
-from vigil.sinks.batches import write_batch, write_log_batch
+from vigil.session import job_dir
+from vigil.sinks.batches import append_log, append_ticks, read_log, read_or_empty
 
 
 def _grid(points: DataFrame, interval):
@@ -58,19 +58,19 @@ def anomaly_count_per_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay.count_per_tick(trace, replay.new_only(found, trace))
 
 
-def jsonl_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New anomalies appended as JSON lines to a fresh log; returns (tick, line)."""
+def jsonl_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """New anomalies appended as JSON lines to the log at ``target``; returns the log's (tick, line)."""
     found, trace = _replay(spark, tables_dir)
-    lines = materialize(replay.new_only(found, trace).select("tick", anomaly_json().alias("line")))
-    write_log_batch(lines, run_dir(spark, "anomaly-log"), batch_id=0)
-    return lines
+    target = target or job_dir(spark, "anomaly-log", tables_dir)
+    append_log(replay.new_only(found, trace).select("tick", anomaly_json().alias("line")), target)
+    return read_log(spark, target)
 
 
-def alert_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New anomalies published to a fresh alert outbox; returns the outbox rows."""
+def alert_outbox(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """New anomalies published to the alert outbox at ``target``; returns the outbox."""
     found, trace = _replay(spark, tables_dir)
     rows = replay.new_only(found, trace).select("tick", "metric", "device", "time",
                                                 anomaly_json().alias("payload"))
-    target = run_dir(spark, "alert-outbox")
-    write_batch(rows, target, batch_id=0)
-    return spark.read.schema(rows.schema).parquet(target).select("tick", "metric", "device", "time", "payload")
+    target = target or job_dir(spark, "alert-outbox", tables_dir)
+    append_ticks(rows, target)
+    return read_or_empty(spark, target, rows.schema)

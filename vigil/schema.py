@@ -78,6 +78,8 @@ ANOMALY_COLUMNS = (
     "value", "baseline_mean", "baseline_std", "zscore", "hour",
 )
 
+FLAT_ANOMALY = T.StructType(ANOMALY.fields[:-1] + CONTEXT.fields)
+
 REPORT = T.StructType([
     T.StructField("start", T.TimestampType()),
     T.StructField("end", T.TimestampType()),

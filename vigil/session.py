@@ -47,6 +47,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/vigil-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The lasting folder of a job over ``tables_dir``: every run of the session writes to the same one."""
+    base = shared_dir(spark).rstrip("/")
+    return f"{base}/vigil-{name}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir).hex[:12]}"
+
+
 def ship_code() -> None:
     """Send this package's functions to Python workers by value.
 
