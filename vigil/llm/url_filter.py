@@ -9,6 +9,7 @@ link to them.  A page without a rule is blocked when its host's distrust outweig
 from __future__ import annotations
 
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from vigil.operators.sizing import fits_broadcast
 #: Hosts of absolute links in a page.
 LINK_HOST = r"""(?i:href)\s*=\s*["']?(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-STEPS = 12
+#: Spreading ends when a few steps reach no new host and add no more than this to all ranks together.
+TOLERANCE = 1e-6
 #: Steps between two writes to the checkpoint folder.
 STEPS_PER_WRITE = 4
 #: A host is blocked when its distrust exceeds this many times its trust.
@@ -40,25 +42,29 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int | None = None) -> DataFrame:
     """Personalised PageRank: ``host, rank`` from ``links (source, target)`` and ``seeds (host, weight)``.
 
     A walk follows links and returns to the seeds, in proportion to their weight, with
-    probability ``1 - damping``; a walk at a host without links ends.
+    probability ``1 - damping``; a walk at a host without links ends.  Without ``steps`` the ranks
+    spread until they settle.
     """
     total = seeds.agg(F.sum("weight")).first()[0]
     seeds = stored(seeds.select("host", (F.col("weight") / F.lit(float(total or 1)) * (1 - damping)).alias("rank")), "seeds")
     if links.isEmpty() or not total:
         return seeds
     shares = stored(links.join(links.groupBy("source").agg(F.count("*").alias("n")), "source"), "shares")
-    ranks = seeds
-    for step in range(1, steps + 1):
+    ranks, hosts, spent = seeds, 0, 0.0
+    for step in count(1):
         passed = shares.join(ranks, shares["source"] == ranks["host"]).select(
             F.col("target").alias("host"), (F.col("rank") / F.col("n") * damping).alias("rank"))
         ranks = passed.union(seeds).groupBy("host").agg(F.sum("rank").alias("rank"))
         if step % STEPS_PER_WRITE == 0 or step == steps:
             ranks = stored(ranks, "ranks")
-    return ranks
+            before = hosts, spent
+            hosts, spent = ranks.agg(F.count("*"), F.sum("rank")).first()
+            if step == steps or (steps is None and hosts == before[0] and spent - before[1] <= TOLERANCE):
+                return ranks
 
 
 def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
