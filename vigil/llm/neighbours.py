@@ -217,7 +217,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, id_col: str = "vec_id",
     sample = usable.orderBy(F.xxhash64("key", "id")).limit(SAMPLE).select("vector").distinct().toArrow()
     router = fit_router(_matrix(sample.column(0)) if sample.num_rows else np.zeros((1, dimensions)), count)
 
-    first_ids = usable.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id"))).where(f"place <= {count + 1}")
+    first_ids = usable.withColumn("place", F.dense_rank().over(Window.partitionBy("key").orderBy("id"))).where(f"place <= {count + 1}")
     ids = first_ids.groupBy("key").agg(F.first("vector").alias("vector"), F.collect_set("id").alias("ids"))
     held = stored(ids, "distinct")
     held = stored(map_arrow(held.select("key", "vector"), _route(router, 1), "key binary, vector binary, parts array<int>")
@@ -239,7 +239,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, id_col: str = "vec_id",
     found = map_arrow(placed, _search(count + 1), "key binary, found bigint, score double").distinct()
     by_key = Window.partitionBy("key").orderBy("score", "found")
     best = found.withColumn("place", F.row_number().over(by_key)).where(f"place <= {count + 1}").drop("place")
-    answers = asked.select("id", "key").join(best, "key").where("id <> found")
+    answers = asked.select("id", "key").distinct().join(best, "key").where("id <> found")
     by_query = Window.partitionBy("id").orderBy("score", "found")
     return (answers.withColumn("rank", F.row_number().over(by_query)).where(f"rank <= {count}")
             .select(F.col("id").alias("query_id"), "rank", F.col("found").alias(id_col), "score"))
