@@ -40,12 +40,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles.
 
-    Rows that repeat both id and text count once.
+    Rows that repeat both id and text count once; those that share only an id are judged apart.
     """
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    left = _without(docs, F.col("doc_id"), groups.where("NOT kept").select(F.col("doc_id").alias("gone")).distinct())
     repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
+    unique = repeated.isEmpty()
+    row = F.col("doc_id") if unique else F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), id_col="row", shingle_words=5, percent=80)
+    left = _without(docs, row, groups.where("NOT kept").select(F.col("row").alias("gone")).distinct())
+    if unique:
         return left
     return left.join(repeated, "doc_id", "left_anti").union(
         left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
