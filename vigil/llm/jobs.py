@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.bpe import decode_ids, encode_texts
 from vigil.llm.chat import expand_conversations, read_turns, trained_text
+from vigil.llm.merkle import fold, prove_rows, row_digest, siblings
 from vigil.llm.mixing import plan_mix
 from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.neighbours import nearest_neighbours
@@ -110,3 +111,15 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share."""
     return repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def manifest_digests(docs: DataFrame) -> DataFrame:
+    """Hash, proof and roots of every document, and whether the text that arrived still leads to the root.
+
+    ``docs`` has the columns of documents and ``received``, each text as it was read back from a copy.
+    """
+    digest = lambda text: row_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+    rows = docs.select("doc_id", "lang", digest("text").alias("leaf"), digest("received").alias("arrived"))
+    return prove_rows(rows, "leaf", "lang", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+        fold(F.col("arrived"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
