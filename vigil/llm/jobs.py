@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.bpe import decode_ids, encode_texts
 from vigil.llm.chat import expand_conversations, read_turns, trained_text
+from vigil.llm.inner_products import greatest_products
 from vigil.llm.merkle import fold, prove_rows, row_digest, siblings
 from vigil.llm.mixing import plan_mix
 from vigil.llm.near_duplicates import near_duplicates
@@ -123,3 +124,8 @@ def manifest_digests(docs: DataFrame) -> DataFrame:
     return prove_rows(rows, "leaf", "lang", ["doc_id"]).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
         fold(F.col("arrived"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty greatest inner products of every twentieth embedding."""
+    return greatest_products(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
