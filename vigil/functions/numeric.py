@@ -10,7 +10,7 @@ binary value) agrees, so every two-decimal value goes through it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INF = float("inf")
@@ -61,25 +61,6 @@ EXACT_SUM_TYPE = "decimal(38,10)"
 EXACT_SUM_LIMIT = 1e15
 
 
-def exact_parts(value: Column) -> tuple[Column, Column]:
-    """``exact``, the value as a decimal, and ``held``, whether that loses nothing.
-
-    Compute them before rows are repeated, then pass the group to :func:`mean_of_parts`.
-    """
-    small = F.when(F.abs(value) < F.lit(EXACT_SUM_LIMIT), value).try_cast(EXACT_SUM_TYPE)
-    return small.alias("exact"), F.coalesce(small.cast("double") == value, value.isNull()).alias("held")
-
-
-def mean_of_parts(value: Column, over: WindowSpec | None = None, exact: Column | None = None,
-                  held: Column | None = None) -> Column:
-    """Mean of ``value`` per group or ``over`` a window from its columns ``exact`` and ``held``."""
-    exact = F.col("exact") if exact is None else exact
-    held = F.col("held") if held is None else held
-    scope = (lambda c: c.over(over)) if over is not None else (lambda c: c)
-    return (F.when(scope(F.min(held)), scope(F.sum(exact)).cast("double") / scope(F.count(value)))
-            .otherwise(scope(F.avg(value))))
-
-
 def exact_mean(value: Column) -> Column:
     """Mean of a double column per group, the same for any order of rows.
 
@@ -88,5 +69,6 @@ def exact_mean(value: Column) -> Column:
     not.  A group with a value that the decimal type can't hold exactly takes the
     plain average instead, so that every finite reading counts.
     """
-    exact, held = exact_parts(value)
-    return mean_of_parts(value, exact=exact, held=held)
+    exact = F.when(F.abs(value) < F.lit(EXACT_SUM_LIMIT), value).try_cast(EXACT_SUM_TYPE)
+    held = F.coalesce(exact.cast("double") == value, value.isNull())
+    return F.when(F.min(held), F.sum(exact).cast("double") / F.count(value)).otherwise(F.avg(value))
