@@ -61,6 +61,12 @@ EXACT_SUM_TYPE = "decimal(38,10)"
 EXACT_SUM_LIMIT = 1e15
 
 
+def exact_sum(value: Column) -> Column:
+    """Sum of a double column per group as a decimal, or null if a value can't be held exactly."""
+    exact = F.when(F.abs(value) < F.lit(EXACT_SUM_LIMIT), value).try_cast(EXACT_SUM_TYPE)
+    return F.when(F.min(F.coalesce(exact.cast("double") == value, value.isNull())), F.sum(exact))
+
+
 def exact_mean(value: Column) -> Column:
     """Mean of a double column per group, the same for any order of rows.
 
@@ -69,6 +75,4 @@ def exact_mean(value: Column) -> Column:
     not.  A group with a value that the decimal type can't hold exactly takes the
     plain average instead, so that every finite reading counts.
     """
-    exact = F.when(F.abs(value) < F.lit(EXACT_SUM_LIMIT), value).try_cast(EXACT_SUM_TYPE)
-    held = F.coalesce(exact.cast("double") == value, value.isNull())
-    return F.when(F.min(held), F.sum(exact).cast("double") / F.count(value)).otherwise(F.avg(value))
+    return F.coalesce(exact_sum(value).cast("double") / F.count(value), F.avg(value))

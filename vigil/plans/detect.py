@@ -9,6 +9,7 @@ projection that evaluates every rule inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Iterable, Sequence
 
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.catalog import DEFAULT_STD_FLOOR
+from vigil.functions.timefmt import from_micros, to_micros
 from vigil.operators.baseline import compute_baselines
 from vigil.operators.records import anomaly_columns
 from vigil.operators.rules import DEFAULT_RULES, Rule, anomalous, fire_rules
 from vigil.operators.score import score_points
 from vigil.sources.points import detection_input
 
+DEFAULT_WINDOW = dt.timedelta(hours=24)
+
 
 def detect(points: DataFrame, baselines: DataFrame | None = None, scope: Sequence[str] = (),
            floor=DEFAULT_STD_FLOOR, rules: Sequence[Rule] = DEFAULT_RULES, broadcast="auto") -> DataFrame:
@@ -35,13 +39,17 @@ def detect(points: DataFrame, baselines: DataFrame | None = None, scope: Sequenc
 
 def detect_anomalies(points: DataFrame, start=None, end=None, metrics: Iterable[str] | None = None,
                      floor=DEFAULT_STD_FLOOR, rules: Sequence[Rule] = DEFAULT_RULES,
-                     broadcast="auto") -> DataFrame:
+                     broadcast="auto", now: dt.datetime | None = None) -> DataFrame:
     """Anomalies among stored ``points`` with start <= time < end and metric in ``metrics``.
 
-    Every (metric, device) series is judged against its own mean and sample
+    With a clock ``now``, a missing end is that time and a missing start 24 hours before the end;
+    without one, a missing bound leaves its side open.  Every (metric, device) series is judged against its own mean and sample
     deviation over the window; repeated rows each count.  An empty window gives
     an empty result with the full schema.
     """
+    if now is not None:
+        end = now if end is None else end
+        start = from_micros(to_micros(end)) - DEFAULT_WINDOW if start is None else start
     tall = detection_input(points, start, end, metrics)
     return detect(tall, floor=floor, rules=rules, broadcast=broadcast)
 

@@ -11,14 +11,25 @@ from vigil.functions.timefmt import parse_bound
 DEFAULT_WINDOW_HOURS = 24
 
 
-def parse_bounds(requests: DataFrame) -> DataFrame:
-    """(request_id, start, end, ok): parsed bound texts; ok is false when a non-null text fails."""
+def _parsed(requests: DataFrame) -> DataFrame:
+    """``requests`` with the parsed bounds ``start`` and ``end``, and whether both texts were good."""
     start = parse_bound(F.col("start_text"))
     end = parse_bound(F.col("end_text"))
     bad_start = F.col("start_text").isNotNull() & start.isNull()
     bad_end = F.col("end_text").isNotNull() & end.isNull()
-    return requests.select("request_id", start.alias("start"), end.alias("end"),
-                           (~(bad_start | bad_end)).alias("ok"))
+    return requests.select("*", start.alias("start"), end.alias("end"), (~(bad_start | bad_end)).alias("ok"))
+
+
+def parse_bounds(requests: DataFrame) -> DataFrame:
+    """(request_id, start, end, ok): parsed bound texts; ok is false when a non-null text fails."""
+    return _parsed(requests).select("request_id", "start", "end", "ok")
+
+
+def _windows(requests: DataFrame, hours: int) -> DataFrame:
+    """``requests`` whose bounds parse, with the default for each missing bound."""
+    end = F.coalesce(F.col("end"), F.col("requested_at"))
+    start = F.coalesce(F.col("start"), end - F.make_dt_interval(hours=F.lit(hours)))
+    return _parsed(requests).where("ok").withColumns({"start": start, "end": end})
 
 
 def default_window(requests: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
@@ -26,10 +37,7 @@ def default_window(requests: DataFrame, hours: int = DEFAULT_WINDOW_HOURS) -> Da
 
     A missing end is the request time ("now"); a missing start is ``hours`` before the end.
     """
-    parsed = parse_bounds(requests).join(requests.select("request_id", "requested_at"), "request_id")
-    end = F.coalesce(F.col("end"), F.col("requested_at"))
-    start = F.coalesce(F.col("start"), end - F.make_dt_interval(hours=F.lit(hours)))
-    return parsed.where("ok").select("request_id", start.alias("start"), end.alias("end"))
+    return _windows(requests, hours).select("request_id", "start", "end")
 
 
 def _strip(text: Column) -> Column:
@@ -50,16 +58,11 @@ def metric_list(text: Column) -> Column:
 
 def request_plan(requests: DataFrame) -> DataFrame:
     """(request_id, start, end, metrics, floor) for every request with parsable bounds."""
-    windows = default_window(requests)
-    extra = requests.select(
-        "request_id",
-        metric_list(F.col("metrics_text")).alias("metrics"),
-        F.coalesce(F.col("std_floor"), F.lit(DEFAULT_STD_FLOOR)).alias("floor"),
-    )
-    return windows.join(extra, "request_id")
+    return _windows(requests, DEFAULT_WINDOW_HOURS).select(
+        "request_id", "start", "end", metric_list(F.col("metrics_text")).alias("metrics"),
+        F.coalesce(F.col("std_floor"), F.lit(DEFAULT_STD_FLOOR)).alias("floor"))
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """Requests with a bound text that does not parse, with the offending texts."""
-    return (parse_bounds(requests).where(~F.col("ok")).select("request_id")
-            .join(requests.select("request_id", "start_text", "end_text"), "request_id"))
+    return _parsed(requests).where(~F.col("ok")).select("request_id", "start_text", "end_text")
