@@ -28,12 +28,12 @@ def unescape(text: Column) -> Column:
 
 def expand_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
                          role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One example per assistant turn: ``conv_id, n_turns, text, loss_start, loss_end``.
+    """One example per assistant turn: ``conv_id, n_turns, text, loss_start, loss_end, is_whole``.
 
     ``text`` holds the turns up to and including the reply; the reply's own escaped text,
     from ``loss_start`` up to ``loss_end`` in code points, is all that is trained on.  A
     conversation that ends without a reply gives one more example with nothing to train
-    on, so that no turn is lost.
+    on, so that no turn is lost.  ``is_whole`` marks the last example, which holds all turns.
 
     - Turns are ordered by number, equal numbers by role and text; null numbers come first.
     - A null role or text counts as empty; repeated rows are repeated turns.
@@ -53,7 +53,8 @@ def expand_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     start = F.length(F.array_join(F.slice("whole", 1, at), "")) + F.length(F.col("heads")[at])
     size = F.when(F.col("trained")[at], F.length(F.col("texts")[at])).otherwise(0)
     return examples.select("conv_id", "n_turns", F.array_join(F.slice("whole", F.lit(1), F.col("n_turns")), "").alias("text"),
-                           start.alias("loss_start"), (start + size).alias("loss_end"))
+                           start.alias("loss_start"), (start + size).alias("loss_end"),
+                           (F.col("n_turns") == F.size("trained")).alias("is_whole"))
 
 
 def trained_text(text: Column, start: Column, end: Column) -> Column:

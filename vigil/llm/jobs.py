@@ -87,11 +87,13 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """What the chat examples of each conversation hold, read back from the formatted texts."""
-    examples = expand_conversations(turns)
-    example = F.struct("n_turns", "text", trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end")).alias("trained"))
-    joined = examples.groupBy("conv_id").agg(F.sort_array(F.collect_list(example)).alias("examples"),
-                                             F.sum(F.length("text")).alias("formatted_chars"))
-    turns_back = read_turns(F.element_at("examples", -1)["text"])
+    # Of each example only the reply is gathered, and the text of the last one, which holds all turns.
+    examples = expand_conversations(turns).select(
+        "conv_id", F.length("text").alias("size"), F.when(F.col("is_whole"), F.col("text")).alias("text"),
+        F.struct("n_turns", trained_text(F.col("text"), F.col("loss_start"), F.col("loss_end")).alias("trained")).alias("example"))
+    joined = examples.groupBy("conv_id").agg(F.sort_array(F.collect_list("example")).alias("examples"),
+                                             F.element_at(F.collect_list("text"), 1).alias("text"), F.sum("size").alias("formatted_chars"))
+    turns_back = read_turns(F.col("text"))
     trained = F.array_join(F.transform("examples", lambda e: e["trained"]), "")
     return joined.select(
         "conv_id", F.size(turns_back).cast("long").alias("n_turns"),

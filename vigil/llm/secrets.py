@@ -3,15 +3,15 @@
 Three kinds of span are secrets by themselves: values assigned to a telling name, access
 identifiers, and long hexadecimal strings.  Three weaker kinds (bare key-like tokens, login
 names, endpoint addresses) occur in harmless text as well.  They are reported only when a
-complementary part of a credential stands near them: an interval join over positions
-within a text looks up, for every weak candidate, the parts of other roles in its own and
-the neighbouring stretches.  Parts are summed up per stretch before the join, so a text full
-of parts yields no pairs.
+complementary part of a credential stands near them, apart from them: an id within a link
+doesn't vouch for that link.  The interval join is a sweep over the sorted borders of all parts
+of a text, which gives every weak candidate the nearest part of each role before and after
+it; a text full of parts yields no pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.text import stored
@@ -39,9 +39,19 @@ SCOPE = 300
 #: What stands in for a secret in a cleaned text.
 MASK = "[secret]"
 
+#: Matches that are gathered at a time; the time for a text grows with its matches, not with their square.
+GROUP = 64
+
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
+def _groups(items: Column) -> Column:
+    """``items`` in arrays of up to ``GROUP``."""
+    last = lambda held: F.floor((F.greatest(F.size(held), F.lit(1)) - 1) / GROUP).cast("int")
+    # The array of one element makes Spark work out the items once, not once for each group.
+    return F.transform(F.array(items), lambda held: F.transform(F.sequence(F.lit(0), last(held)), lambda k: F.slice(held, k * GROUP + 1, GROUP)))[0]
+
+
 def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
     """Spans of all matches in code points, from the matches and the text between them."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -55,23 +65,38 @@ def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
         enough = F.length(F.regexp_extract(pair["match"], pattern, 1)) >= least if least else F.lit(True)
         return F.struct(end.alias("at"), F.when(enough, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda state: state["found"])
+    def add_group(state: Column, group: Column) -> Column:
+        return F.aggregate(group, F.struct(state["at"].alias("at"), empty.alias("found")), add, lambda new: F.struct(
+            new["at"].alias("at"), F.concat(state["found"], F.array(new["found"])).alias("found")))
+
+    none = F.array().cast(f"array<array<{SPAN}>>")
+    found = F.aggregate(_groups(pairs), F.struct(F.lit(0).alias("at"), none.alias("found")), add_group, lambda state: F.flatten(state["found"]))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
 def _linked(texts: DataFrame) -> DataFrame:
     """``key, linked``: the weak spans of each text that have a complementary part near them."""
-    parts = (texts.select("key", F.explode(F.concat("strong", "weak")).alias("span")).select("key", "span.*")
-             .withColumn("role", F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))[F.col("kind")])
-             .withColumn("stretch", F.expr(f"start div {SCOPE}")))
-    near = parts.groupBy("key", "stretch", "role").agg(F.min("start").alias("first"), F.max("start").alias("final"))
-    needs = F.create_map(*(x for kind, roles in NEEDS.items() for x in (F.lit(kind), F.array(*map(F.lit, roles)))))
-    weak = (parts.where(F.col("kind").isin(*NEEDS)).drop("role")
-            .withColumn("stretch", F.explode(F.array(*(F.col("stretch") + d for d in (-1, 0, 1))))))
-    together = weak.join(near, ["key", "stretch"]).where(
-        F.array_contains(needs[F.col("kind")], F.col("role"))
-        & (F.col("final") >= F.col("start") - SCOPE) & (F.col("first") <= F.col("start") + SCOPE))
-    return together.groupBy("key").agg(F.collect_set(F.struct("start", "rank", "kind", "end")).alias("linked"))
+    role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))[F.col("span.kind")]
+    parts = texts.select("key", F.explode(F.concat("strong", "weak")).alias("span")).withColumn("role", role)
+    weak = parts.where(F.col("span.kind").isin(*NEEDS)).drop("role")
+    start, none = F.col("span.start"), F.lit(None).cast("string")
+
+    def sweep(part_border: str, weak_border: str, ahead: bool) -> DataFrame:
+        """Weak spans with a part of a role that they need, on one side of them."""
+        borders = (parts.select("key", F.col(f"span.{part_border}").alias("at"), "span", "role")
+                   .union(weak.select("key", F.col(f"span.{weak_border}").alias("at"), "span", none.alias("role"))))
+        so_far = (Window.partitionBy("key").orderBy(F.desc("at") if ahead else F.asc("at"), F.desc_nulls_last("role"))
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        nearest = {r: (F.min if ahead else F.max)(F.when(F.col("role") == r, start)).over(so_far).alias(r) for r in set(ROLES.values())}
+        met = F.lit(False)
+        for kind, roles in NEEDS.items():
+            for needed in roles:
+                met = met | ((F.col("span.kind") == kind) & F.coalesce(F.abs(F.col(needed) - start) <= SCOPE, F.lit(False)))
+        return borders.select("key", "span", "role", *nearest.values()).where(F.col("role").isNull() & met).select("key", "span")
+
+    # Ahead, a part begins where the candidate ends or later; behind, it ends where the candidate begins or earlier.
+    together = sweep("start", "end", True).union(sweep("end", "start", False))
+    return together.groupBy("key").agg(F.collect_set("span").alias("linked"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -108,13 +133,22 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = found.select(F.col("key").alias("__key"), F.col("spans").alias("__spans"))
     text = F.col(text_col)
 
-    def cut(state: Column, span: Column) -> Column:
-        piece = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(MASK))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < state["at"], state["out"]).otherwise(piece).alias("out"))
+    def mask_group(state: Column, group: Column) -> Column:
+        base = state["at"]
+        last = F.greatest(base, F.array_max(F.transform(group, lambda span: span["end"])))
+
+        def cut(part: Column) -> Column:
+            def add(inner: Column, span: Column) -> Column:
+                piece = F.concat(inner["out"], F.substring(part, inner["at"] - base + 1, span["start"] - inner["at"]), F.lit(MASK))
+                return F.struct(F.greatest(inner["at"], span["end"]).alias("at"),
+                                F.when(span["start"] < inner["at"], inner["out"]).otherwise(piece).alias("out"))
+            return F.aggregate(group, F.struct(base.alias("at"), F.lit("").alias("out")), add, lambda inner: F.struct(
+                inner["at"].alias("at"), F.concat(state["out"], F.array(inner["out"])).alias("out")))
+
+        return F.transform(F.array(F.substring(text, base + 1, last - base)), cut)[0]
 
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    masked = F.aggregate("__spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
+    rest = lambda state: F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+    masked = F.aggregate(_groups(F.col("__spans")), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), mask_group, rest)
     joined = docs.join(F.broadcast(found) if fits_broadcast(found) else found,
                        F.unhex(F.md5(F.coalesce(text, F.lit("")))) == F.col("__key"), "left")
     clean = F.when(F.col("__spans").isNull(), text).otherwise(masked)
