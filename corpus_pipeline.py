@@ -27,7 +27,7 @@ TOKENIZER = "byte_bpe_50k.json"
 def _without(docs: DataFrame, keys: Column, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows whose ``keys`` are in ``dropped``, a written table of one column ``gone``."""
     dropped = stored(dropped, "dropped")
-    return docs.join(F.broadcast(dropped) if fits_broadcast(dropped) else dropped, keys == F.col("gone"), "left_anti")
+    return docs.join(F.broadcast(dropped) if fits_broadcast(dropped) else dropped, keys == dropped["gone"], "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
