@@ -2,12 +2,12 @@
 
 Windows are ``lookback`` long and slide by ``interval`` from 1970-01-01 UTC.  Each
 point is judged once, against the window whose last slide holds it, i.e. the
-window ending at the first multiple of ``interval`` after the point.  The
-aggregation keeps, per (window, metric, device), the count, mean and sample
-deviation buffers plus the points of the window's last slide; once the watermark
-passes the window end the window is emitted (append mode), its last-slide points
-are exploded and the shared rules are applied.  The watermark delay bounds how
-late a point may arrive; later points are dropped.
+window ending at the first multiple of ``interval`` after the point.  The stream is
+used twice: an aggregation keeps the count, mean and sample deviation buffers per
+(window, metric, device), and a join holds every point as a row of its own until its window
+is emitted (append mode, once the watermark passes the window end); the shared rules are
+then applied.  A busy series thus adds rows to the state, not one ever longer row.  The
+watermark delay bounds how late a point may arrive; later points are dropped.
 """
 
 from __future__ import annotations
@@ -38,26 +38,25 @@ def windowed_anomalies(points: DataFrame, lookback: dt.timedelta, interval: dt.t
     """Flat anomaly columns plus ``window_end`` for a stream of stored points."""
     if lookback.total_seconds() % interval.total_seconds():
         raise ValueError("lookback must be a multiple of the interval")
-    # Every row moves event time forward; rows outside the metric set or without a
-    # usable value are only left out of the statistics.  Selecting inside the
-    # aggregate (rather than filtering) keeps the optimizer from moving the
-    # selection below the watermark.
+    # Every row moves event time forward, also those outside the metric set or without a usable value.
+    # The optimizer leaves a selection above the watermark if it depends on the time.
     watched = points.withWatermark("time", _duration(delay))
     usable = in_metrics(F.col("metric"), metrics) & F.coalesce(is_finite(F.col("value")), F.lit(False))
-    value = F.when(usable, F.col("value"))
-    window = F.window("time", _duration(lookback), _duration(interval))
-    in_last_slide = F.col("time") >= F.col("window.end") - F.make_dt_interval(secs=F.lit(interval.total_seconds()))
-    grouped = (watched.select("*", window.alias("window"))
-               .groupBy("window", "metric", "device")
-               .agg(exact_mean(value).alias("mean"), F.stddev_samp(value).alias("std"),
-                    F.collect_list(F.when(usable & in_last_slide, F.struct("time", "value"))).alias("judged")))
-    has_device = F.col("device").isNotNull()
-    scored = (grouped.select(F.col("window.end").alias("window_end"), "metric", "device",
-                             F.when(has_device, F.col("mean")).alias("mean"),
-                             guard_std(F.when(has_device, F.col("std")), floor).alias("s"),
-                             F.explode("judged").alias("p"))
-              .select("window_end", "metric", "device", "mean", "s", "p.time", "p.value")
-              .transform(zscore_columns))
+    watched = watched.where(F.when(usable, F.col("time")).isNotNull())
+    # Missing devices are equal within a struct, so their points meet a window too.
+    series = F.struct("metric", "device").alias("series")
+    slide_start = F.col("window.end") - F.make_dt_interval(secs=F.lit(interval.total_seconds()))
+    baselines = (watched.select(F.window("time", _duration(lookback), _duration(interval)).alias("window"), series, "value")
+                 .groupBy("window", "series").agg(exact_mean(F.col("value")).alias("mean"), F.stddev_samp("value").alias("std"))
+                 .select(F.struct(slide_start.alias("start"), F.col("window.end").alias("end")).alias("closed"), F.col("series").alias("of"), "mean", "std"))
+    # A stream has one event time: the slide's, which closes the join's state.
+    plain_time = F.timestamp_micros(F.unix_micros("time")).alias("time")
+    judged = watched.select(F.window("time", _duration(interval)).alias("slide"), series, plain_time, "value")
+    joined = judged.join(baselines, (F.col("slide") == F.col("closed")) & (F.col("series") == F.col("of")))
+    has_device = F.col("series.device").isNotNull()
+    scored = joined.select(F.col("slide.end").alias("window_end"), "series.metric", "series.device", "time", "value",
+                           F.when(has_device, F.col("mean")).alias("mean"),
+                           guard_std(F.when(has_device, F.col("std")), floor).alias("s")).transform(zscore_columns)
     return anomaly_columns(anomalous(fire_rules(scored)), keep=["window_end"]).select(
         "metric", "device", "time", "unit", "severity", "reason", "value",
         "baseline_mean", "baseline_std", "zscore", "hour", "window_end")
