@@ -23,7 +23,7 @@ from vigil.functions.numeric import exact_sum, is_finite
 from vigil.functions.timefmt import to_micros
 from vigil.operators.ingest import utc_date
 from vigil.operators.sizing import fits_broadcast, materialize
-from vigil.sinks.batches import BATCH, last_batch, path_exists
+from vigil.sinks.batches import BATCH, last_batch
 
 KEPT_FOR = dt.timedelta(days=7)
 HOUR = 3_600_000_000
@@ -100,18 +100,25 @@ class PointArchive:
         self.remove(run)
 
     def remove(self, run: int) -> None:
-        """Take the points that ``run`` has counted out of the store, a day at a time."""
+        """Take the points that ``run`` has counted out of the store.
+
+        Only days that still hold a counted file are rewritten, so a repeated removal changes nothing.
+        """
         counted = self.spark.read.parquet(f"{self.counted}/{BATCH}={run}")
+        # One task gives its files the same name on every day.
+        files = F.broadcast(counted) if fits_broadcast(counted) else counted
         days = [row["date"] for row in counted.select("date").distinct().collect()]
-        for day in sorted(d for d in days if path_exists(self.spark, f"{self.store}/date={d}")):
-            rows = self._rows(F.col("date") == F.lit(day))
-            files = counted.where(F.col("date") == F.lit(day)).select("file", "cut")
-            files = F.broadcast(files) if fits_broadcast(files) else files
-            marked = rows.join(files, "file", "left")
-            if marked.where("cut IS NOT NULL").isEmpty():
-                continue
-            left = marked.where(F.col("cut").isNull() | (F.unix_micros("time") >= F.col("cut")))
-            materialize(left.select(schema.POINTS.fieldNames())).write.mode("overwrite").parquet(f"{self.store}/date={day}")
+        marked = self._rows(F.col("date").isin(days)).join(files, ["date", "file"], "left")
+        open_days = [row["date"] for row in marked.where("cut IS NOT NULL").select("date").distinct().collect()]
+        if not open_days:
+            return
+        left = materialize(marked.where(F.col("date").isin(open_days) & (F.col("cut").isNull() | (F.unix_micros("time") >= F.col("cut"))))
+                           .select(schema.STORED_POINTS.fieldNames()))
+        filled = {row["date"] for row in left.select("date").distinct().collect()}
+        left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.store)
+        # A day without rows is no partition of what was written, so it is emptied by itself.
+        for day in sorted(set(open_days) - filled):
+            self.spark.createDataFrame([], schema.POINTS).write.mode("overwrite").parquet(f"{self.store}/date={day}")
 
     def _committed(self) -> DataFrame:
         run = last_batch(self.spark, self.counted)
