@@ -2,8 +2,10 @@
 
 Sizes are summed per source, targets are shared out by weight, and a source's repetition
 rate is its target over its size.  A document is emitted ``floor(rate)`` times, plus once more with
-a probability equal to the fraction, decided by a hash of its id.  No document moves between
-tasks for this: only the table of sources is aggregated and joined.
+a probability equal to the fraction, decided by a hash of its id.  The limit that the hash must stay
+below is set per source from the words that it would take: in a large source that is the fraction
+itself, and a small one, where chance would show, still comes as near its target as its documents
+allow.  No document moves between tasks for this: only sums per source and hash range are shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ WEIGHTS = (5, 2, 1)
 TOTAL_RATE = 1.5
 MOST_RATE = 2.0
 SEED = 17
+#: Values that the hash of an id can take: a source meets its target to about half of one part in so many.
+BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -52,17 +56,32 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total_rate: float
         F.least("most", open_level * F.col("weight")), F.col("most")).alias("target"))
 
 
-def _copies(id_col: str, seed: int) -> Column:
-    """How often a document is emitted, given the columns ``source_size`` and ``target``."""
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(2**53))
-    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")
+def _bin(id_col: str, seed: int) -> Column:
+    """The document's draw: a number below ``BINS`` from a hash of its id."""
+    return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BINS)).alias("bin")
 
 
-def _with_targets(docs: DataFrame, sizes: DataFrame, **options) -> DataFrame:
-    targets = stored(source_targets(sizes, **options), "targets").withColumnRenamed("source", "__source")
-    return docs.join(F.broadcast(targets) if fits_broadcast(targets) else targets,
-                     F.col("source").eqNullSafe(F.col("__source")), "left").drop("__source")
+def _draw_limits(bins: DataFrame, **options) -> DataFrame:
+    """``source, source_size, target, whole, limit`` for the sizes ``(source, bin, size)`` of all draws.
+
+    Documents are emitted ``whole`` times, and those whose draw is below ``limit`` once more.  The limit
+    is where the words of these draws come nearest to what ``whole`` copies leave of the target.
+    The window orders ``BINS`` rows per source at most.
+    """
+    targets = source_targets(bins.groupBy("source").agg(F.sum("size").alias("source_size")), **options)
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = stored(targets.withColumn("whole", whole).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "targets")
+    taken = bins.withColumn("taken", F.sum("size").over(Window.partitionBy("source").orderBy("bin"))).withColumnRenamed("source", "__source")
+    best = F.min(F.struct(F.abs(F.col("taken") - F.col("left")).alias("miss"), (F.col("bin") + 1).alias("limit")))
+    return (targets.join(taken, F.col("source").eqNullSafe(F.col("__source"))).groupBy("source", "source_size", "target", "whole", "left").agg(best.alias("best"))
+            .select("source", "source_size", "target", "whole", F.when(F.col("best.miss") < F.col("left"), F.col("best.limit")).otherwise(0).alias("limit")))
+
+
+def _with_copies(docs: DataFrame, bins: DataFrame, **options) -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``, from their ``source`` and ``bin``."""
+    limits = stored(_draw_limits(stored(bins, "bins"), **options), "limits").withColumnRenamed("source", "__source")
+    return docs.join(F.broadcast(limits) if fits_broadcast(limits) else limits, F.col("source").eqNullSafe(F.col("__source")), "left").withColumn(
+        "copies", F.col("whole") + (F.col("bin") < F.col("limit")).cast("long"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -70,17 +89,21 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """One row per row of ``docs``: id, ``size``, ``source_size``, ``target`` and ``copies``.
 
     A null text has size 0 and a null source is a source of its own.  Rows that repeat an id
-    are drawn alike.  Reruns with the same seed agree.  An empty table gives an empty result.
+    are drawn alike.  Reruns with the same seed agree.  The words taken of a source miss its target by about half
+    of its longest document at most.  Sources without words are left out.  An empty table gives an empty result.
     """
-    sized = stored(docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return _with_targets(sized, totals, **options).select(id_col, "size", "source_size", "target", _copies(id_col, seed))
+    sized = stored(docs.select(F.col(id_col), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), _bin(id_col, seed)), "sizes")
+    bins = sized.groupBy("source", "bin").agg(F.sum("size").alias("size"))
+    return _with_copies(sized, bins, **options).select(id_col, "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = SEED, **options) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mix`` says; the columns stay as they are."""
-    totals = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(F.col(text_col))).alias("source_size"))
-    packed = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    drawn = _with_targets(packed, totals, **options).select("row", _copies("id", seed))
-    return drawn.where("copies > 0").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
+    """The rows of ``docs``, each as often as ``plan_mix`` says; the columns stay as they are.
+
+    Nulls, empty texts, repeated ids and empty tables are treated as there.
+    """
+    bins = docs.groupBy(F.col(source_col).alias("source"), _bin(id_col, seed)).agg(F.sum(word_count(F.col(text_col))).alias("size"))
+    packed = docs.select(F.col(source_col).alias("source"), _bin(id_col, seed), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    drawn = _with_copies(packed, bins, **options).where("copies > 0")
+    return drawn.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
