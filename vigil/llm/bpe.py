@@ -33,6 +33,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 UNSAFE_SPACE = re.compile(r"\s (?:\s|$)")
 #: Distinct pieces of text whose tokens a task keeps; beyond that it starts over.
 KEPT_PIECES = 200_000
+#: Bytes of text split into pieces at a time; the pieces take many times the memory of the text.
+ENCODED_BYTES = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -200,7 +202,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, ENCODED_BYTES):
             encoder = encoder or Encoder(Vocabulary(shared.value))
             ids = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(ids)], [id_col, "ids"])

@@ -60,8 +60,8 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> _FOLD)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text_column: int) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds at most ``SLICE_BYTES`` of text.
+def slices(batches: Iterable[pa.RecordBatch], text_column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds at most ``most`` bytes of text, or a single longer one.
 
     Keeps the memory of a Python worker bounded when a batch holds very long texts.
     """
@@ -70,7 +70,7 @@ def slices(batches: Iterable[pa.RecordBatch], text_column: int) -> Iterator[pa.R
         sizes = np.asarray(pc.fill_null(pc.binary_length(lengths), 0), np.int64)
         start = total = 0
         for row, size in enumerate(sizes):
-            if row > start and total + size > SLICE_BYTES:
+            if row > start and total + size > most:
                 yield batch.slice(start, row - start)
                 start, total = row, 0
             total += size
