@@ -41,6 +41,12 @@ def test_chart_spans_a_day_up_to_the_alert(spark):
     assert charts == {1: whole, 2: whole, 3: ([], []), 4: ([], []), 5: ([], []), 6: ([], [])}
 
 
+def test_an_alert_meets_its_readings_once(spark):
+    alerts = spark.createDataFrame([(1, "latency_ms", "a", DAY)], "msg_id long, metric string, device string, time timestamp")
+    charts = alert_charts(alerts, spark.createDataFrame([(at(-3), "latency_ms", "a", 1.0)], POINTS))
+    assert charts._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+
+
 @pytest.mark.parametrize("values", [[10.0], [10.0, 20.0], [0.0] * 30, [10.0, *[20.0] * 40], [10.1, *[20.2] * 40], [40.0 + k % 3 for k in range(60)]])
 def test_trials_equal_recomputed_baselines(spark, values):
     found = {"spike": 0, "drop": 0}
