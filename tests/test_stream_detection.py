@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vigil import schema
+from vigil.sinks import arrivals
 from vigil.streaming.detect import Detector, start_detection
 from vigil.streaming.sources import points_stream
 
@@ -35,3 +38,10 @@ def test_late_points_count_in_later_baselines_only(spark, scratch):
     for _ in range(2):
         detector(readings(spark, [(0.5, 400.0), (2.5, 1.0)]), 1)
     assert found(spark, f"{scratch}/found") == [(0.25, 200.0), (1.25, 300.0)]
+
+
+def test_stored_files_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(arrivals, "ROWS_PER_FILE", 2)
+    arrivals.store_arrivals(readings(spark, [(k / 10, float(k)) for k in range(7)]).coalesce(1), f"{scratch}/points", 0)
+    counts = spark.read.parquet(f"{scratch}/points").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in counts) == [1, 2, 2, 2]
